@@ -58,8 +58,10 @@ def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 def payload_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of newline-delimited payload files, one message per line.
 
-    Lines carry no topic position, so the arrival position is the file's modification
-    time and path, then the line's place in the file. ``kafka_partition`` is NULL.
+    Lines carry no topic position, so arrival order is the file's modification time and
+    path, then the line's place in the file. The place is known only once a batch is
+    static: apply :func:`with_line_position` to each micro-batch. ``kafka_partition``
+    is NULL and an empty line is a NULL payload.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
@@ -69,11 +71,24 @@ def payload_text_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         F.lit(None).cast("string").alias("topic"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("_metadata.file_path").alias("file_path"),
-        F.monotonically_increasing_id().alias("line_position"),
+        F.col("_metadata.file_block_start").alias("file_block_start"),
         F.when(F.col("value") == "", F.lit(None)).otherwise(F.col("value")).cast("binary").alias("value"),
     )
 
 
+# Arrival order of lines read by :func:`payload_text_stream`.
+LINE_ORDER = ("file_time", "file_path", "file_block_start", "line_position")
+
+
+def with_line_position(batch: DataFrame) -> DataFrame:
+    """Number the lines of a static batch in file order.
+
+    A task reads one split of a file from its start, so within a split row ids rise with
+    the line; together with the split's start offset they give the line's place.
+    """
+    return batch.withColumn("line_position", F.monotonically_increasing_id())
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write ``value`` payloads to a topic, unkeyed, from the executors."""
     (messages.select("value").write.format("kafka")

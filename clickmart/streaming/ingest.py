@@ -35,8 +35,12 @@ from clickmart.operators.insert import DEFAULT_BROADCAST_MAX_KEYS, BatchCounts,
 
 
 def decoded_stream(messages: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, keep: Sequence[str] = ()) -> DataFrame:
-    """Decode a message stream, carrying the ordering columns and ``keep`` through."""
-    carried = list(dict.fromkeys([*order_by, *keep]))
+    """Decode a message stream, carrying the ordering columns and ``keep`` through.
+
+    Ordering columns the stream does not have yet (a line position assigned per batch)
+    are left for the sink to add.
+    """
+    carried = [c for c in dict.fromkeys([*order_by, *keep]) if c in messages.columns]
     return decode_messages(messages, keep=carried)
 
 
@@ -69,6 +73,7 @@ class IngestSink:
         broadcast_max_keys: int = DEFAULT_BROADCAST_MAX_KEYS,
         reject: Callable[[DataFrame, str], None] | None = None,
         log: BatchLog | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.table = table
         self.checkpoint = checkpoint
@@ -77,6 +82,7 @@ class IngestSink:
         self.broadcast_max_keys = broadcast_max_keys
         self.reject = reject
         self.log = log if log is not None else BatchLog()
+        self.prepare = prepare
         self._stream_id: str | None = None
 
     def tag(self, spark: SparkSession, batch_id: int) -> str:
@@ -89,6 +95,8 @@ class IngestSink:
         if batch.isEmpty():
             self.log.add(batch_id, BatchCounts(0, 0))
             return
+        if self.prepare is not None:
+            batch = self.prepare(batch)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             received = batch.count()
@@ -160,3 +168,15 @@ __all__ = [
     "BatchLog", "IngestSink", "decoded_stream", "quarantine_writer", "read_quarantine", "run_until_drained",
     "start_ingest", "EVENT_COLUMNS",
 ]
+
+
+def backfill(messages: DataFrame, table, key: str = "event_id", order_by: Sequence[str] = ARRIVAL_ORDER,
+             broadcast_max_keys: int = DEFAULT_BROADCAST_MAX_KEYS) -> BatchCounts:
+    """Load a whole slice of the topic into ``table`` in one batch job, insert-if-absent.
+
+    Same rules as the stream: first message per id in arrival order, stored ids skipped,
+    NULL-id rows always appended. Each call is a new commit, so running it again adds
+    only the NULL-id rows again.
+    """
+    rows = decoded_stream(messages, order_by)
+    return insert_if_absent(rows, table, key, order_by, tag=None, broadcast_max_keys=broadcast_max_keys)
