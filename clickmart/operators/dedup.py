@@ -17,13 +17,13 @@ def first_per_key(
     """Keep, for each non-NULL key, the row that comes first in ``order_by``.
 
     Rows with a NULL in any key column are all kept, one per input row: a NULL key never
-    conflicts with another. ``order_by`` should identify rows uniquely (a topic position
-    does); remaining ties fall to the output columns so results repeat.
+    conflicts with another. ``order_by`` must identify rows (a topic position does).
 
-    Implemented as a grouped ``min`` over a struct that leads with the order columns.
-    Spark combines it map-side before the shuffle, so a key repeated across many rows
-    costs one row per map task, and no group is ever collected into one task. NULL-key
-    rows bypass the shuffle entirely, so a flood of NULL keys cannot pile up in one task.
+    One grouped ``min`` over a struct that leads with the order columns. Spark combines
+    it map-side before the shuffle, so a key repeated across many rows costs one row per
+    map task and no group is ever collected into one task. A NULL-key row is grouped
+    under its own position instead, so it stays a group of one and a flood of NULL keys
+    is spread evenly over the tasks instead of landing in one.
     """
     keys = list(keys)
     order_by = list(order_by)
@@ -33,14 +33,12 @@ def first_per_key(
     for k in keys:
         has_null_key = has_null_key | F.col(k).isNull()
 
-    ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-                       *[F.col(c) for c in payload])
-    firsts = (
-        df.where(~has_null_key)
-        .groupBy(*keys)
+    position = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)])
+    ordered = F.struct(position.alias("_pos"), *[F.col(c) for c in payload])
+    own_group = F.when(has_null_key, position).alias("_null_key_row")
+    return (
+        df.groupBy(*keys, own_group)
         .agg(F.min(ordered).alias("_first"))
         .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload])
         .select(*columns)
     )
-    passthrough = df.where(has_null_key).select(*columns)
-    return firsts.unionByName(passthrough)

@@ -16,6 +16,7 @@ Keys are matched null-safely, so a NULL key is one key.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,12 +67,25 @@ def change_set(
     )
 
 
-def validate_runs(history: DataFrame, snapshots: DataFrame, key: str, run_col: str) -> None:
-    """Reject a run earlier than the stored history and a run with two rows for one key."""
+def _utc(value: dt.datetime) -> dt.datetime:
+    """An aware UTC datetime; naive values are local times, as PySpark returns them."""
+    return value.astimezone(dt.timezone.utc)
+
+
+def validate_runs(history: DataFrame, snapshots: DataFrame, key: str, run_col: str,
+                  first_run=None, unique_keys: bool = False) -> None:
+    """Reject a run earlier than the stored history and a run with two rows for one key.
+
+    ``first_run`` (when the run time is known) and ``unique_keys`` (when the snapshot is
+    distinct on the key by construction) skip the jobs that would establish them.
+    """
     last_stored = history.agg(F.max("updated_at").alias("m")).collect()[0]["m"]
-    first_run = snapshots.agg(F.min(run_col).alias("m")).collect()[0]["m"]
-    if last_stored is not None and first_run is not None and first_run < last_stored:
+    if first_run is None:
+        first_run = snapshots.agg(F.min(run_col).alias("m")).collect()[0]["m"]
+    if last_stored is not None and first_run is not None and _utc(first_run) < _utc(last_stored):
         raise ValueError(f"snapshot run {first_run} is earlier than the stored history ({last_stored})")
+    if unique_keys:
+        return
     repeated = snapshots.groupBy(run_col, key).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"snapshot run {repeated[0][run_col]} holds key {repeated[0][key]!r} more than once")
@@ -85,6 +99,8 @@ def apply_snapshot_runs(
     attr_cols: Sequence[str],
     run_col: str = "run_ts",
     validate: bool = True,
+    first_run=None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Apply one or more snapshot runs, in ``run_col`` order, to a stored history.
 
@@ -102,7 +118,7 @@ def apply_snapshot_runs(
     value_cols = list(dict.fromkeys([*attr_cols, *check_cols]))
     snaps = snapshots.select(run_col, key, *value_cols).distinct()
     if validate:
-        validate_runs(history, snaps, key, run_col)
+        validate_runs(history, snaps, key, run_col, first_run, unique_keys)
 
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
@@ -147,11 +163,12 @@ def snapshot_at(
     check_cols: Sequence[str],
     attr_cols: Sequence[str],
     as_of,
+    unique_keys: bool = False,
 ) -> DataFrame:
-    """Apply one snapshot ``current`` taken at ``as_of`` (a timestamp literal or value)."""
-    run = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
-    snaps = current.select(run.alias("_run"), *current.columns)
-    return apply_snapshot_runs(history, snaps, key, check_cols, attr_cols, run_col="_run")
+    """Apply one snapshot ``current`` taken at ``as_of`` (a timestamp value)."""
+    snaps = current.select(F.lit(as_of).cast("timestamp").alias("_run"), *current.columns)
+    return apply_snapshot_runs(history, snaps, key, check_cols, attr_cols, run_col="_run",
+                               first_run=as_of, unique_keys=unique_keys)
 
 
 def as_of(history: DataFrame, instant, key: str, cols: Sequence[str]) -> DataFrame:

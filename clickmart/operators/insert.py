@@ -25,6 +25,7 @@ def new_rows(
     key: str,
     batch_rows: int | None = None,
     broadcast_max_keys: int = DEFAULT_BROADCAST_MAX_KEYS,
+    probe_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is NULL or absent from ``stored_keys``.
 
@@ -33,11 +34,14 @@ def new_rows(
     against a scan of the stored key column, so the stored keys are never shuffled; the
     few hits are then broadcast back to filter the batch. Larger batches use a plain
     shuffled anti-join. NULL-key rows are split off first so they never meet a join.
+    ``probe_keys`` may supply a superset of the batch keys that is cheaper to compute
+    (the keys of the undeduplicated batch).
     """
     keyed = batch.where(F.col(key).isNotNull())
     nulls = batch.where(F.col(key).isNull())
     if batch_rows is not None and batch_rows <= broadcast_max_keys:
-        hits = stored_keys.join(F.broadcast(keyed.select(key)), key, "left_semi")
+        probe = (probe_keys if probe_keys is not None else keyed).select(key).where(F.col(key).isNotNull())
+        hits = stored_keys.join(F.broadcast(probe), key, "left_semi")
         fresh = keyed.join(F.broadcast(hits), key, "left_anti")
     else:
         fresh = keyed.join(stored_keys.select(key), key, "left_anti")
@@ -83,6 +87,6 @@ def insert_if_absent(
     if null_key_sink is not None:
         null_key_sink(batch.where(F.col(key).isNull()))
         candidates = firsts.where(F.col(key).isNotNull())
-    fresh = new_rows(candidates, table.stored_keys(key), key, received, broadcast_max_keys)
+    fresh = new_rows(candidates, table.stored_keys(key), key, received, broadcast_max_keys, probe_keys=batch)
     inserted = table.append(fresh.select(*table.columns), tag)
     return BatchCounts(received, inserted, created)

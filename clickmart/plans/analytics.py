@@ -81,12 +81,17 @@ def daily_active_users(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per date (relative standard error ``rsd``)."""
+def approx_daily_active_users(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per date.
+
+    One mergeable DataSketches HLL sketch per date; with ``lg_config_k`` = 14 the
+    relative standard error is about 0.8%. Sketches combine map-side, and a stored
+    sketch per day can later be merged into weekly or monthly counts.
+    """
     return (
         fact.where(F.col("date_key").isNotNull())
         .groupBy("date_key")
-        .agg(F.approx_count_distinct("user_key", rsd).cast("bigint").alias("active_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_key", lg_config_k)).cast("bigint").alias("active_users"))
     )
 
 

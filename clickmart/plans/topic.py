@@ -86,15 +86,11 @@ def roundtrip_failures(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that do not survive encode then decode, with their copy counts."""
     from clickmart.functions.events import decode_payload, event_json
 
+    original = F.struct(*[F.col(c) for c in EVENT_COLUMNS])
     back = raw.select(*EVENT_COLUMNS, decode_payload(F.encode(event_json(raw), "UTF-8")).alias("_rt"))
-    same = F.lit(True)
-    for c in EVENT_COLUMNS:
-        orig, dec = F.col(c), F.col(f"_rt.{c}")
-        if c == "amount":
-            equal = orig.eqNullSafe(dec) | (F.isnan(orig) & F.isnan(dec))
-        else:
-            equal = orig.eqNullSafe(dec)
-        same = same & F.coalesce(equal, F.lit(False))
+    # Struct equality compares field by field, NULL equal to NULL and NaN equal to NaN,
+    # and references the decoded struct once, so each payload is parsed once.
+    same = F.coalesce(original.eqNullSafe(F.col("_rt")), F.lit(False))
     return (
         back.where(~same)
         .groupBy(*EVENT_COLUMNS)

@@ -74,7 +74,8 @@ def advance_user_history(spark: SparkSession, users: DataFrame, location: str, r
     if stored is None:
         stored = scd.empty_history(spark, "user_key int", [("user_id", "string"), ("user_name", "string"),
                                                            ("segment", "string")])
-    updated = scd.snapshot_at(stored, users, "user_key", USER_TRACKED, USER_ATTRS, run_ts)
+    # The user dimension is distinct on the key by construction.
+    updated = scd.snapshot_at(stored, users, "user_key", USER_TRACKED, USER_ATTRS, run_ts, unique_keys=True)
     return catalog.publish_table(spark, updated, location, namespace, name)
 
 

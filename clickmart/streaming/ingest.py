@@ -92,14 +92,14 @@ class IngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            self.log.add(batch_id, BatchCounts(0, 0))
-            return
         if self.prepare is not None:
             batch = self.prepare(batch)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             received = batch.count()
+            if received == 0:
+                self.log.add(batch_id, BatchCounts(0, 0))
+                return
             tag = self.tag(spark, batch_id)
             null_sink = None
             if self.reject is not None:
