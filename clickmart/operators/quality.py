@@ -55,48 +55,40 @@ class Check:
 def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Run the checks and count failures: one row per check, in the report schema.
 
-    Per table, the NULL and accepted-value checks share one aggregation over the table;
-    each unique check is one grouped count. Only these few numbers ever leave the tasks.
+    All checks of one column read one grouped count of that column's values: unique
+    counts the non-NULL values seen twice or more, not_null the rows in the NULL group,
+    accepted_values the non-NULL values outside the list. So each checked column costs a
+    single shuffle, combined map-side, and only the final numbers leave the tasks.
     """
-    parts = []
-    by_table: dict[str, list[Check]] = {}
+    by_column: dict[tuple[str, str], list[Check]] = {}
     for check in checks:
-        by_table.setdefault(check.table_name, []).append(check)
-    for name, table_checks in by_table.items():
-        df = tables[name]
-        scans = [c for c in table_checks if c.check_type in ("not_null", "accepted_values")]
-        if scans:
-            aggs = []
-            for i, c in enumerate(scans):
-                col = F.col(c.column_name)
-                if c.check_type == "not_null":
-                    aggs.append(F.count(F.when(col.isNull(), F.lit(1))).alias(f"c{i}"))
-                else:
-                    bad = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
-                    aggs.append(F.count_distinct(bad).alias(f"c{i}"))
-            row = df.agg(*aggs)
-            stacked = [
-                F.struct(
-                    F.lit(c.table_name).alias("table_name"),
-                    F.lit(c.column_name).alias("column_name"),
-                    F.lit(c.check_type).alias("check_type"),
-                    F.col(f"c{i}").cast("bigint").alias("failures"),
-                )
-                for i, c in enumerate(scans)
-            ]
-            parts.append(row.select(F.explode(F.array(*stacked)).alias("r")).select("r.*"))
-        for c in table_checks:
+        by_column.setdefault((check.table_name, check.column_name), []).append(check)
+    parts = []
+    for (table_name, column_name), column_checks in by_column.items():
+        values = tables[table_name].groupBy(column_name).agg(F.count(F.lit(1)).alias("_rows"))
+        col = F.col(column_name)
+        aggs = []
+        for i, c in enumerate(column_checks):
             if c.check_type == "unique":
-                parts.append(
-                    unique(df, c.column_name)
-                    .agg(F.count(F.lit(1)).alias("failures"))
-                    .select(
-                        F.lit(c.table_name).alias("table_name"),
-                        F.lit(c.column_name).alias("column_name"),
-                        F.lit(c.check_type).alias("check_type"),
-                        F.col("failures").cast("bigint"),
-                    )
-                )
+                failures = F.count(F.when(col.isNotNull() & (F.col("_rows") > 1), 1))
+            elif c.check_type == "not_null":
+                failures = F.coalesce(F.sum(F.when(col.isNull(), F.col("_rows"))), F.lit(0))
+            elif c.check_type == "accepted_values":
+                failures = F.count(F.when(col.isNotNull() & ~col.isin(list(c.values)), 1))
+            else:
+                raise ValueError(f"unknown check type {c.check_type!r}")
+            aggs.append(failures.cast("bigint").alias(f"c{i}"))
+        row = values.agg(*aggs)
+        stacked = [
+            F.struct(
+                F.lit(c.table_name).alias("table_name"),
+                F.lit(c.column_name).alias("column_name"),
+                F.lit(c.check_type).alias("check_type"),
+                F.col(f"c{i}").alias("failures"),
+            )
+            for i, c in enumerate(column_checks)
+        ]
+        parts.append(row.select(F.explode(F.array(*stacked)).alias("r")).select("r.*"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
