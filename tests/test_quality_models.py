@@ -69,3 +69,12 @@ def test_fact_is_distinct_over_all_columns(spark):
     fact = models.fact_events(spark.createDataFrame(rows, SCHEMA))
     assert fact.count() == 4
     assert fact.columns == list(models.FACT_COLUMNS)
+
+
+def test_work_dirs_live_under_the_checkpoint_folder(spark):
+    from clickmart.session import checkpoint_root, new_work_dir
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = new_work_dir(spark, "x"), new_work_dir(spark, "x")
+    assert first.startswith(root) and second.startswith(root) and first != second
