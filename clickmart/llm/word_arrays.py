@@ -76,3 +76,24 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(size, base)[:len(data)], out=sums[1:])
     # Dividing by the power of the start makes the polynomial relative to the span.
     return mixed((sums[ends] - sums[starts]) * _powers(size, pow(base, -1, 1 << 64))[starts])
+
+
+def word_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: tuple[int, ...], bits: int):
+    """(bucket, word) of every run of ``sizes`` bytes within a word and of every whole word.
+
+    A run that begins the word differs from the same run further on.
+    Yields one pair of arrays for each size, then one for the words; buckets have ``bits`` bits.
+    """
+    word = np.repeat(np.arange(len(starts)), ends - starts)
+    at = np.arange(len(word)) + np.repeat(starts - np.concatenate(([0], np.cumsum(ends - starts)[:-1])), ends - starts)
+    left = np.repeat(ends, ends - starts) - at
+    shift = np.uint64(64 - bits)
+    for size in sizes:
+        fits = left >= size
+        first = at[fits]
+        h = np.uint64(2 * size) + (first == starts[word[fits]]).astype(np.uint64)
+        for i in range(size):
+            h = (h ^ data[first + i]) * np.uint64(0x9E3779B97F4A7C15)
+            h ^= h >> np.uint64(29)
+        yield ((h * np.uint64(0xD6E8FEB86659FD93)) >> shift).astype(np.int64), word[fits]
+    yield (hash_spans(data, starts, ends) >> shift).astype(np.int64), np.arange(len(starts))
