@@ -39,7 +39,7 @@ from clickmart.session import new_work_dir
 
 END = 0  # the key of the end of a text
 KEYS_PER_FILE = 2_000_000
-KEYS_HELD = 4_000_000
+KEYS_HELD = 2_000_000
 STEP = 12 / 255  # a stored byte counts steps of this size below log10(1)
 
 
@@ -107,8 +107,11 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, np.bincount(which, counts, len(keys)).astype(np.int64)
 
 
-def _count(texts: DataFrame, keys_of: Callable) -> DataFrame:
-    """(key, n) over all texts, where ``keys_of(tokens)`` gives the keys in a run of texts."""
+def _count(texts: DataFrame, keys_of: Callable, keep: str = "true") -> DataFrame:
+    """(key, n) over all texts, where ``keys_of(tokens)`` gives the keys in a run of texts.
+
+    Counts that don't meet ``keep`` are never stored.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -125,7 +128,7 @@ def _count(texts: DataFrame, keys_of: Callable) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(*map(np.concatenate, zip(*held)))], names=["key", "n"])
 
     counts = texts.select("text").mapInArrow(run, "key long, n long")
-    return kept(counts.groupBy("key").agg(F.sum("n").alias("n")), "lm-counts")
+    return kept(counts.groupBy("key").agg(F.sum("n").alias("n")).where(keep), "lm-counts")
 
 
 def _write_level(entries: DataFrame, folder: str) -> Level:
@@ -175,7 +178,7 @@ def _shares(counts: DataFrame, width: int, settings: Settings) -> DataFrame:
     """(key, value): bytes for the discounted shares and back-off weights of counted n-grams."""
     context, word = F.expr(f"key div {width}L"), F.col("key") % width
     totals = counts.where(word == 0).select(context.alias("context"), F.col("n").alias("total"))
-    seen = counts.where((word > 0) & (F.col("n") >= settings.min_count)).withColumn("context", context)
+    seen = counts.where(word > 0).withColumn("context", context)
     used = seen.groupBy("context").agg((F.sum("n") - settings.discount * F.count(F.lit(1))).alias("used"))
     used = kept(used.join(totals, "context"), "lm-contexts")
     seen = seen.join(used, "context").select("key", ((F.col("n") - settings.discount) / F.col("total")).alias("share"))
@@ -201,7 +204,8 @@ def train(texts: DataFrame, settings: Settings = Settings(), folder: str | None
             keys = np.concatenate((first, keys))
             return keys[keys >= 0]
 
-        shares = _shares(_count(texts, keys_of), model.width, settings)
+        keep = f"n >= {settings.min_count} or key % {model.width}L = 0"
+        shares = _shares(_count(texts, keys_of, keep), model.width, settings)
         model = Model(settings, [*model.levels, _write_level(shares, f"{folder}/{len(model.levels) + 1}")], model.n_tokens, model.n_words)
     return model
 
