@@ -36,6 +36,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(_path(spark, src), _path(spark, dst)))
 
 
+def commit(spark: SparkSession, staging: str, target: str) -> bool:
+    """Make a finished folder visible by one rename; False when another attempt did so first.
+
+    A rename that fails without the target being there raises, so that the caller's batch
+    is tried again rather than taken for stored.
+    """
+    if rename(spark, staging, target):
+        return True
+    if exists(spark, target):
+        return False
+    raise OSError(f"could not move {staging} to {target}")
+
+
 def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     fs = _fs(spark, path)

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp, keeping the milliseconds.
+
+    A value whose microseconds don't fit 64 bits is no time and gives NULL, as one bad
+    message must not stop a stream.
+    """
+    return F.when(ms.between(-(2**63 // 1000), 2**63 // 1000 - 1), F.timestamp_millis(ms))
 
 
 def day_of_week(date: Column) -> Column:

@@ -245,7 +245,20 @@ def daily_active_users_job(spark, tables_dir):
 
 
 def approx_daily_active_users_job(spark, tables_dir):
-    return analytics.approx_daily_active_users(fact(spark, tables_dir))
+    return analytics.approx_daily_active_users(dated_users(spark, tables_dir))
+
+
+def dated_users(spark, tables_dir) -> DataFrame:
+    """(date_key, user_key) of every staged event; sketches don't mind repeats."""
+    staged = models.stage_events(raw_events(spark, tables_dir))
+    return staged.select(F.col("event_date").alias("date_key"), "user_key")
+
+
+def daily_sketch_rollup_job(spark, tables_dir):
+    """Store one sketch of distinct users per date; merge them into weeks and months."""
+    path = f"{new_work_dir(spark, 'user-sketches')}/daily"
+    analytics.daily_user_sketches(dated_users(spark, tables_dir)).write.parquet(path)
+    return analytics.sketch_rollup(spark.read.parquet(path))
 
 
 def product_funnel_job(spark, tables_dir):
@@ -321,7 +334,7 @@ def scd2_apply_feed_runs_job(spark, tables_dir):
         known = applied.where(F.col("valid_from") <= at_t).withColumn(
             "valid_to", F.when(F.col("valid_to") <= at_t, F.col("valid_to"))
         )
-        path = catalog.publish_table(spark, known, location, "snapshots", "dim_user_snapshot")
+        path = catalog.publish_table(spark, known, location, "snapshots", "user_segment_history")
     return spark.read.parquet(path).select(*HISTORY_COLUMNS) if path else applied
 
 
@@ -362,13 +375,13 @@ def cleaned_raw(spark, tables_dir) -> DataFrame:
 def refresh_warehouse_cleaned_job(spark, tables_dir, run_ts=HISTORY_RUN):
     """Refresh after dropping raw rows without an event id, so all checks run."""
     location = new_work_dir(spark, "warehouse")
-    return warehouse.refresh_warehouse(spark, cleaned_raw(spark, tables_dir), location, run_ts).report
+    return warehouse.refresh_warehouse(spark, cleaned_raw(spark, tables_dir), location, run_ts, gate=False).report
 
 
 def refresh_warehouse_rerun_job(spark, tables_dir, first=HISTORY_RUN, second=HISTORY_RUN + dt.timedelta(hours=1)):
     """Two cleaned refreshes an hour apart; returns the user history after the second."""
     location = new_work_dir(spark, "warehouse")
     raw = cleaned_raw(spark, tables_dir)
-    warehouse.refresh_warehouse(spark, raw, location, first)
-    result = warehouse.refresh_warehouse(spark, raw, location, second)
+    warehouse.refresh_warehouse(spark, raw, location, first, gate=False)
+    result = warehouse.refresh_warehouse(spark, raw, location, second, gate=False)
     return spark.read.parquet(result.published[warehouse.USER_HISTORY[1]]).select(*HISTORY_COLUMNS)

@@ -11,7 +11,9 @@ For a snapshot taken at run time ``t``:
 * tracked columns equal                   -> nothing (untracked changes are not written)
 * key absent from the snapshot            -> nothing; the version stays open
 
-Keys are matched null-safely, so a NULL key is one key.
+Keys are matched null-safely, so a NULL key is one key. Should a stored history hold several
+open versions of a key, the latest (by ``valid_from``, then ``scd_id``) is the current one; the
+next run closes the others at its run time.
 """
 
 from __future__ import annotations
@@ -34,6 +36,12 @@ def _null_safe_differs(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return cond
 
 
+def current_versions(opened: DataFrame, key: str) -> DataFrame:
+    """One open version per key: the latest, the rest being leftovers of an earlier fault."""
+    latest = F.max(F.struct("valid_from", "scd_id", F.struct(*opened.columns).alias("_row")))
+    return opened.groupBy(key).agg(latest.alias("_latest")).select("_latest._row.*")
+
+
 def change_set(
     history: DataFrame,
     snapshot: DataFrame,
@@ -45,7 +53,7 @@ def change_set(
     Output: ``key``, ``change`` ('new', 'changed', 'unchanged', 'missing'), then
     ``old_<c>`` and ``new_<c>`` for each tracked column.
     """
-    opened = history.where(F.col("valid_to").isNull()).select(
+    opened = current_versions(history.where(F.col("valid_to").isNull()), key).select(
         F.col(key).alias("_ok"), F.lit(True).alias("_in_open"), *[F.col(c).alias(f"old_{c}") for c in check_cols]
     )
     current = snapshot.select(
@@ -136,12 +144,16 @@ def apply_snapshot_runs(
             F.lit(1).alias("_src"), F.col(run_col).alias("_ts"),
         )
     )
-    by_time = Window.partitionBy(key).orderBy("_src", "_ts")
+    by_time = Window.partitionBy(key).orderBy("_src", "_ts", "scd_id")
     prev = [F.lag(F.col(c)).over(by_time) for c in check_cols]
     has_prev = F.lag(F.lit(1)).over(by_time).isNotNull()
     starts = (F.col("_src") == 1) & (~has_prev | _null_safe_differs([F.col(c) for c in check_cols], prev))
-    versions = steps.withColumn("_starts", starts).where((F.col("_src") == 0) | F.col("_starts"))
-    versions = versions.withColumn("_next", F.lead("_ts").over(by_time))
+    # An open version that another open one follows ends at the key's first run, not at that one's start.
+    followed = F.lead("_src").over(by_time) == 0
+    first_run_of_key = F.min(F.when(F.col("_src") == 1, F.col("_ts"))).over(Window.partitionBy(key))
+    steps = steps.withColumn("_starts", starts).withColumn("_first_run", first_run_of_key)
+    versions = steps.where((F.col("_src") == 0) | F.col("_starts"))
+    versions = versions.withColumn("_next", F.when(followed, F.col("_first_run")).otherwise(F.lead("_ts").over(by_time)))
 
     stored_open = versions.where(F.col("_src") == 0).select(
         key, *value_cols, "scd_id", "updated_at", "valid_from", F.col("_next").alias("valid_to")

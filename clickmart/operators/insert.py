@@ -32,7 +32,7 @@ def new_rows(
     Only the key matters, never stored content. When the batch is known to be small
     (``batch_rows`` at most ``broadcast_max_keys``) its keys are broadcast and probed
     against a scan of the stored key column, so the stored keys are never shuffled; the
-    few hits are then broadcast back to filter the batch. Larger batches use a plain
+    distinct hits, no more than the batch has keys, are then broadcast back to filter it. Larger batches use a plain
     shuffled anti-join. NULL-key rows are split off first so they never meet a join.
     ``probe_keys`` may supply a superset of the batch keys that is cheaper to compute
     (the keys of the undeduplicated batch).
@@ -42,7 +42,7 @@ def new_rows(
     if batch_rows is not None and batch_rows <= broadcast_max_keys:
         probe = (probe_keys if probe_keys is not None else keyed).select(key).where(F.col(key).isNotNull())
         hits = stored_keys.join(F.broadcast(probe), key, "left_semi")
-        fresh = keyed.join(F.broadcast(hits), key, "left_anti")
+        fresh = keyed.join(F.broadcast(hits.distinct()), key, "left_anti")
     else:
         fresh = keyed.join(stored_keys.select(key), key, "left_anti")
     return fresh.unionByName(nulls)

@@ -222,3 +222,19 @@ def cart_without_purchase(fact: DataFrame) -> DataFrame:
         .where((F.col("carts") > 0) & (F.col("_bought") == 0))
         .select("user_key", "product_key", "date_key", "carts", "units")
     )
+
+
+def daily_user_sketches(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable sketch of the distinct users per date."""
+    known = fact.where(F.col("user_key").isNotNull() & F.col("date_key").isNotNull())
+    return known.groupBy("date_key").agg(F.hll_sketch_agg("user_key", lg_config_k).alias("users"))
+
+
+def sketch_rollup(daily: DataFrame) -> DataFrame:
+    """Approximate active users per week (from Monday) and calendar month, from daily sketches."""
+    periods = F.explode(F.array(*[F.struct(
+        F.lit(p).alias("period"), F.trunc("date_key", p).alias("period_start")) for p in ("week", "month")]))
+    merged = daily.select("date_key", "users", periods.alias("p")).groupBy("p.period", "p.period_start").agg(
+        F.countDistinct("date_key").alias("days"), F.hll_union_agg("users").alias("users"))
+    return merged.select("period", "period_start", "days",
+                         F.hll_sketch_estimate("users").cast("double").alias("active_users"))

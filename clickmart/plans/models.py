@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import calendar, keys
 from clickmart.functions.events import EVENT_COLUMNS
-from clickmart.functions.history import version_id
 
 STAGED_COLUMNS = ("event_id", "user_key", "product_key", "event_type", "quantity", "amount")
 FACT_COLUMNS = ("event_id", "user_key", "product_key", "date_key", "event_type", "quantity", "amount", "event_ts")
@@ -38,14 +37,6 @@ def fact_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_staged(staged: DataFrame) -> DataFrame:
-    """The fact from an already staged view (same rows as :func:`fact_events`)."""
-    return staged.select(
-        "event_id", "user_key", "product_key", F.col("event_date").alias("date_key"),
-        "event_type", "quantity", "amount", F.col("event_timestamp").alias("event_ts"),
-    ).distinct()
-
-
 def dim_product(keys_df: DataFrame, key_col: str = "product_key") -> DataFrame:
     """One row per observed product key with id, name, category and price."""
     k = F.col("product_key")
@@ -89,14 +80,3 @@ def dim_user(raw: DataFrame) -> DataFrame:
             keys.user_segment(k).alias("segment"),
         )
     )
-
-
-def first_user_versions(users: DataFrame, run_ts: F.Column) -> DataFrame:
-    """Open versions for users written by a first run at ``run_ts`` (empty history)."""
-    return users.select(
-        "user_key", "user_id", "user_name", "segment",
-        version_id(F.col("user_key"), run_ts).alias("scd_id"),
-        run_ts.alias("updated_at"),
-        run_ts.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,7 +21,6 @@ def build_session(master: str = "local[*]", app_name: str = "clickmart", **conf:
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = {
         "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
         **REQUIRED_CONF,
         **conf,
     }
@@ -43,9 +41,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a fresh folder is created and
-    registered, so later calls in the same session agree. On a cluster the setting must
-    point at shared storage; jobs write their tables and stream checkpoints below it.
+    When the setting is absent, a new folder in the user's home on Hadoop's default file
+    system is registered, which a cluster's machines share; later calls in the session agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -53,7 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickmart-checkpoints-"))
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        spark.sparkContext.setCheckpointDir(f"{hadoop.getHomeDirectory()}/clickmart-checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

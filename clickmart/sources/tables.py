@@ -90,7 +90,7 @@ class ParquetEventTable:
         observed.write.parquet(staging)
         written = int(counter.get["rows"])
         fs.write_text(self.spark, f"{staging}/{ROWS_FILE}", str(written))
-        if not fs.rename(self.spark, staging, f"{self.path}/{tag}"):
+        if not fs.commit(self.spark, staging, f"{self.path}/{tag}"):
             # Another attempt committed the same tag first; its rows are the landed ones.
             return self.committed_rows(tag) or 0
         return written

@@ -154,7 +154,7 @@ def quarantine_writer(spark: SparkSession, path: str) -> Callable[[DataFrame, st
         )
         staging = f"{path}/_staging/{tag}-{uuid.uuid4().hex[:8]}"
         out.write.parquet(staging)
-        fs.rename(spark, staging, target)
+        fs.commit(spark, staging, target)
 
     return write
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import EVENT_COLUMNS
@@ -71,3 +72,18 @@ def test_broadcast_path_does_not_shuffle_stored_keys(spark, scratch):
     plan = new_rows(df, keys, "event_id", batch_rows=2)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_failed_commit_raises_and_a_retry_stores_every_row_once(spark, scratch, monkeypatch):
+    from clickmart import fs
+
+    table = ParquetEventTable(spark, f"{scratch}/raw")
+    rows = batch(spark, [("a", 1.0), (None, 2.0)])
+    table.ensure(rows)
+    with monkeypatch.context() as broken:
+        broken.setattr(fs, "rename", lambda *args: False)
+        with pytest.raises(OSError):
+            insert_if_absent(rows, table, "event_id", ["seq"], tag="batch-y-1")
+    assert table.read().count() == 0
+    assert insert_if_absent(rows, table, "event_id", ["seq"], tag="batch-y-1").inserted == 2
+    assert stored(table) == sorted([("a", 1.0), (None, 2.0)], key=repr)

@@ -130,3 +130,38 @@ def test_hourly_history_equals_replaying_each_hour(spark, data_dir):
         run += dt.timedelta(hours=1)
     assert history_rows(fast) == history_rows(history)
     assert fast.count() > 0
+
+
+def test_several_open_versions_of_a_user(spark):
+    stored = spark.createDataFrame([
+        (1, "USER-1", "User 1", "New", "old", t(1), t(1), None),
+        (1, "USER-1", "User 1", "Active", "late", t(2), t(2), None),
+    ], HIST)
+    feed = spark.createDataFrame([(t(5), 1, "USER-1", "User 1", "Active")], FEED)
+    changes = scd.change_set(stored, feed.drop("run_ts"), "user_key", ["segment"]).collect()
+    assert [(r.user_key, r.change, r.old_segment) for r in changes] == [(1, "unchanged", "Active")]
+    after = scd.apply_snapshot_runs(stored, feed, "user_key", ["segment"], ["user_id", "user_name"])
+    ends = {r.scd_id: r.closed for r in after.select("scd_id", (F.col("valid_to") == F.lit(t(5))).alias("closed")).collect()}
+    assert ends == {"old": True, "late": None}
+
+
+def test_refresh_reports_all_checks_although_ids_repeat(spark, data_dir):
+    report = jobs.refresh_warehouse_cleaned_job(spark, f"{data_dir}/odd").collect()
+    assert len(report) == 11 and all(r.status != "skipped" for r in report)
+
+
+def test_weeks_and_months_merge_stored_sketches(spark):
+    from clickmart.plans import analytics
+
+    days = [("2026-03-30", 1), ("2026-03-31", 1), ("2026-04-01", 2), ("2026-04-01", 2), ("2026-04-06", 1), (None, 3), ("2026-04-07", None)]
+    fact = spark.createDataFrame(days, "day string, user_key int").select(F.to_date("day").alias("date_key"), "user_key")
+    rows = analytics.sketch_rollup(analytics.daily_user_sketches(fact)).collect()
+    assert sorted((r.period, str(r.period_start), r.days, round(r.active_users)) for r in rows) == [
+        ("month", "2026-03-01", 2, 1), ("month", "2026-04-01", 2, 2), ("week", "2026-03-30", 3, 2), ("week", "2026-04-06", 1, 1)]
+
+
+def test_absurd_event_time_is_no_time(spark):
+    from clickmart.functions.calendar import millis_to_timestamp
+
+    rows = spark.createDataFrame([(2**63 - 1,), (-2**63,), (0,), (None,)], "ms long")
+    assert rows.select(millis_to_timestamp(F.col("ms")).isNull().alias("x")).where("x").count() == 3
