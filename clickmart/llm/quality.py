@@ -110,6 +110,8 @@ def _concentrate(rows: DataFrame, estimates: DataFrame, core: float) -> DataFram
     p = len(NAMES)
     scored = _with_distance(rows, estimates)
     radius = scored.groupBy("stratum").agg(F.percentile_approx("distance", core, 1000).alias("radius"))
+    # Stored, it is known to be small, so a large group isn't gathered to meet it.
+    radius = kept(radius, "quality-radius")
     near = scored.join(radius, "stratum").where(F.col("distance") <= F.col("radius"))
     out = near.groupBy("stratum").agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(NAMES)],
