@@ -63,6 +63,16 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return sorted(out)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs = _fs(spark, path)
+    return bool(fs.exists(_path(spark, path)) and fs.getFileStatus(_path(spark, path)).isDirectory())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    return int(_fs(spark, path).getContentSummary(_path(spark, path)).getLength())
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the data files directly below ``path``, hidden files excluded."""
     fs = _fs(spark, path)

@@ -5,12 +5,16 @@ Layout::
     <path>/part-*.parquet            files of the initial load or of table creation
     <path>/<tag>/part-*.parquet      one folder per committed append
     <path>/_staging/<tag>-<uuid>/    appends in progress (hidden from readers)
+    <path>/_compacted/<number>/      rewritten rows, with a list of the names they replace
 
 An append is written into a hidden staging folder by the executors and then made
 visible by one rename of that folder to ``<path>/<tag>``. The rename is the commit: a
 reader sees all of an append or none of it, and an append whose tag already exists is
 known to have landed, which makes a retried streaming batch a no-op. Readers list the
 folder recursively; names starting with ``_`` or ``.`` are skipped by Spark.
+
+A compaction also becomes visible by one rename. From then on readers take the last
+compaction and the appends that it doesn't replace.
 """
 
 from __future__ import annotations
@@ -25,11 +29,35 @@ from clickmart import fs
 from clickmart.functions.events import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA
 
 ROWS_FILE = "_rows"
+REPLACED_FILE = "_replaced"
+COMPACTED = "_compacted"
+
+
+def _appended(spark: SparkSession, path: str) -> list[str]:
+    """Names of all appends and initial files, replaced ones included."""
+    return [name for name in fs.list_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def _last_compaction(spark: SparkSession, path: str) -> tuple[str | None, set[str]]:
+    """The folder of the last compaction, if any, and the names that it replaces."""
+    done = fs.list_names(spark, f"{path}/{COMPACTED}")
+    if not done:
+        return None, set()
+    last = f"{path}/{COMPACTED}/{done[-1]}"
+    return last, set(fs.read_text(spark, f"{last}/{REPLACED_FILE}").splitlines())
+
+
+def live_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders and files that hold the table's rows."""
+    last, replaced = _last_compaction(spark, path) if fs.is_folder(spark, path) else (None, set())
+    if last is None:
+        return [path]
+    return [last, *[f"{path}/{name}" for name in _appended(spark, path) if name not in replaced]]
 
 
 def read_raw_events(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Full scan of a stored event table with its declared schema, split across tasks."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*live_paths(spark, path))
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -95,6 +123,28 @@ class ParquetEventTable:
             return self.committed_rows(tag) or 0
         return written
 
+    def compact(self, file_bytes: int = 256 << 20) -> None:
+        """Rewrite the table's files into fewer ones of about ``file_bytes``, row for row.
+
+        An interrupted run changes nothing. Appends that land meanwhile are kept. Replaced
+        files stay on disk for readers that still use them; removing them is up to the owner.
+        """
+        names = _appended(self.spark, self.path)
+        last, replaced = _last_compaction(self.spark, self.path)
+        sources = [f"{self.path}/{name}" for name in names if name not in replaced]
+        if not sources:
+            return
+        sources += [last] if last else []
+        files = -(-sum(fs.size(self.spark, source) for source in sources) // file_bytes)
+        rows = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*sources)
+        staging = f"{self.path}/_staging/compact-{uuid.uuid4().hex[:8]}"
+        rows.coalesce(max(files, 1)).write.parquet(staging)
+        fs.write_text(self.spark, f"{staging}/{REPLACED_FILE}", "\n".join(names))
+        fs.mkdirs(self.spark, f"{self.path}/{COMPACTED}")
+        number = int(last.rpartition("/")[2]) + 1 if last else 1
+        # If another compaction took the number first, its result stands.
+        fs.commit(self.spark, staging, f"{self.path}/{COMPACTED}/{number:08d}")
+
 
 def copy_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the initial files of an event table at ``path``."""
