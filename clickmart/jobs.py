@@ -286,6 +286,14 @@ def approx_purchase_amount_quantiles_job(spark, tables_dir):
     return analytics.approx_purchase_amount_quantiles(f, models.dim_product(f))
 
 
+def user_sessions_job(spark, tables_dir):
+    return analytics.user_sessions(fact(spark, tables_dir))
+
+
+def weekly_cohort_retention_job(spark, tables_dir):
+    return analytics.weekly_cohort_retention(fact(spark, tables_dir))
+
+
 def cart_without_purchase_job(spark, tables_dir):
     return analytics.cart_without_purchase(fact(spark, tables_dir))
 

@@ -238,3 +238,46 @@ def sketch_rollup(daily: DataFrame) -> DataFrame:
         F.countDistinct("date_key").alias("days"), F.hll_union_agg("users").alias("users"))
     return merged.select("period", "period_start", "days",
                          F.hll_sketch_estimate("users").cast("double").alias("active_users"))
+
+
+def user_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits; one ends when more than ``gap_minutes`` pass without an event.
+
+    Events are first summed per user, product and time slot as long as the gap. Those of a slot
+    always belong together, so only slots are put in order: a busy user has no more of them than
+    the time covered, however many events.
+    """
+    gap = gap_minutes * 60_000_000
+    time = F.unix_micros("event_ts")
+    events = fact.where(F.col("user_key").isNotNull() & F.col("event_ts").isNotNull())
+    parts = events.groupBy("user_key", (time - F.pmod(time, F.lit(gap))).alias("slot"), "product_key").agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.coalesce(_is("event_type", "purchase"), F.lit(False))).alias("purchases"),
+        F.sum(_purchase_amount()).alias("spend"))
+    slots = parts.groupBy("user_key", "slot").agg(F.min("first").alias("slot_first"), F.max("last").alias("slot_last"))
+    order = Window.partitionBy("user_key").orderBy("slot")
+    pause = F.unix_micros("slot_first") - F.unix_micros(F.lag("slot_last").over(order))
+    starts = slots.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("slot_first")))
+    starts = starts.select("user_key", "slot", F.max("start").over(order).alias("session_start"))
+    sums = [F.sum(c).alias(c) for c in ("events", "purchases", "spend")]
+    per_product = parts.join(starts, ["user_key", "slot"]).groupBy("user_key", "session_start", "product_key").agg(
+        F.max("last").alias("last"), *sums)
+    sessions = per_product.groupBy("user_key", "session_start").agg(
+        F.max("last").alias("session_end"), F.count("product_key").alias("products"), *sums)
+    return sessions.select("user_key", "session_start", "session_end", "events", "products", "purchases",
+                           F.coalesce("spend", F.lit(0.0)).alias("spend"))
+
+
+def weekly_cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many of the users first seen in a week are active in each later week."""
+    week = F.date_sub("date_key", F.weekday("date_key"))
+    active = fact.where(F.col("user_key").isNotNull() & F.col("date_key").isNotNull())
+    active = active.select("user_key", week.alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_key"))
+    counts = active.select(cohort.alias("cohort_week"), "week").groupBy("cohort_week", "week").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    # In its first week all of a cohort is active.
+    users = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "active_users",
+        users.alias("cohort_users"), (F.col("active_users") / users).alias("retention"))
