@@ -36,6 +36,8 @@ FEATURES = {
 NAMES = list(FEATURES)
 # Median of the chi-squared distribution with one degree of freedom per feature.
 CHI2_MEDIAN = 4.351
+# Its 0.99999 quantile: of documents like the rest, one in 100,000 lies further out.
+CHI2_LIMIT = 30.86
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class OutlierRule:
     core: float = 0.75
     steps: int = 3
     min_group: int = 200
-    limit: float = 100.0
+    limit: float = CHI2_LIMIT
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
