@@ -30,7 +30,7 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, to within one word."""
+    """Every document without the lines that repeat an earlier one or nearly do."""
     return dedup_lines(_documents(spark, tables_dir)).select("doc_id", "text", "n_removed", "n_near")
 
 
