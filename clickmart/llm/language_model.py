@@ -11,8 +11,9 @@ Words have add-0.1 probabilities. Longer n-grams are smoothed by absolute discou
 probability of a word after a context is its discounted share there, plus the context's
 back-off weight times its probability after the next shorter context.
 
-Only n-grams seen ``min_count`` times, of words seen ``min_word`` times, are kept. Tokens are
-words in lower case (A to Z only), then one end of text, which is also the first context.
+Every n-gram is kept, unless ``min_count`` or ``min_word`` ask that it or its words be seen more
+than once. Tokens are words in lower case (A to Z only), then one end of text, which is also the
+first context.
 
 Executors open the levels in place, so the model folder must be a mounted, shared file system.
 
@@ -46,8 +47,8 @@ STEP = 12 / 255  # a stored byte counts steps of this size below log10(1)
 @dataclass(frozen=True)
 class Settings:
     order: int = 3
-    min_count: int = 2
-    min_word: int = 10
+    min_count: int = 1
+    min_word: int = 1
     discount: float = 0.75
 
 
