@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from clickmart.llm import language_model, languages, toxicity
 from clickmart.llm.decontaminate import contamination
 from clickmart.llm.line_dedup import dedup_lines
+from clickmart.llm.phrases import collocations
 from clickmart.llm.quality import quality_verdicts
 from clickmart.llm.secrets import find_secrets
 from clickmart.llm.simhash import near_duplicates
 from clickmart.llm.source_mix import mix_sources
 from clickmart.llm.tokens import tokens_by_line
+from clickmart.llm.urls import Rule, host_of, judge_urls, path_of, rule_for, train
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +100,16 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in common]
     digest = F.sha2(joined(of(common)), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL; the URLs that rules decide teach the trees the others."""
+    urls = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    decided = rule_for(host_of(F.col("url")), path_of(F.col("url")), URL_RULES)["verdict"]
+    model = train(urls.select("url", (decided == "block").alias("blocked")))
+    return judge_urls(urls, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collocations of each language, best first."""
+    return collocations(_documents(spark, tables_dir))
