@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Folders that this process has moved into place; only these may be removed again.
+_made: set[str] = set()
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,7 +36,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs = _fs(spark, src)
     if fs.exists(_path(spark, dst)):
         return False
-    return bool(fs.rename(_path(spark, src), _path(spark, dst)))
+    moved = bool(fs.rename(_path(spark, src), _path(spark, dst)))
+    if moved:
+        _made.add(dst)
+    return moved
 
 
 def commit(spark: SparkSession, staging: str, target: str) -> bool:
@@ -87,10 +93,23 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or metadata file (fails if it already exists)."""
+def remove_made(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Remove those of the folders that this process made, or their parent; returns the others."""
+    left = []
+    for path in paths:
+        if not exists(spark, path):
+            continue
+        if path in _made or path.rpartition("/")[0] in _made:
+            _fs(spark, path).delete(_path(spark, path), True)
+        else:
+            left.append(path)
+    return left
+
+
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small marker or metadata file (fails if it already exists, unless told to overwrite)."""
     fs = _fs(spark, path)
-    stream = fs.create(_path(spark, path), False)
+    stream = fs.create(_path(spark, path), overwrite)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

@@ -71,7 +71,7 @@ def insert_if_absent(
     """Append to ``table`` the first row of each key not already stored.
 
     ``table`` is any target with ``ensure``, ``stored_keys``, ``append`` and
-    ``has_commit`` (a Parquet or JDBC event table). An empty batch writes nothing and
+    ``has_commit`` (a Parquet or JDBC event table). One with ``insert_new`` finds stored keys itself. An empty batch writes nothing and
     creates no table. ``tag`` names the commit so that a retried batch is not applied
     twice. With ``null_key_sink`` set, NULL-key rows go there instead of the table.
     """
@@ -87,6 +87,8 @@ def insert_if_absent(
     if null_key_sink is not None:
         null_key_sink(batch.where(F.col(key).isNull()))
         candidates = firsts.where(F.col(key).isNotNull())
+    if hasattr(table, "insert_new"):
+        return BatchCounts(received, table.insert_new(candidates, tag), created)
     fresh = new_rows(candidates, table.stored_keys(key), key, received, broadcast_max_keys, probe_keys=batch)
     inserted = table.append(fresh.select(*table.columns), tag)
     return BatchCounts(received, inserted, created)
