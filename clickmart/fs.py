@@ -94,12 +94,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def remove_made(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Remove those of the folders that this process made, or their parent; returns the others."""
+    """Remove those of the folders that this process made, alone or within another; returns the others."""
     left = []
     for path in paths:
         if not exists(spark, path):
             continue
-        if path in _made or path.rpartition("/")[0] in _made:
+        if any(path == made or path.startswith(f"{made}/") for made in _made):
             _fs(spark, path).delete(_path(spark, path), True)
         else:
             left.append(path)

@@ -58,3 +58,25 @@ def publish_table(spark: SparkSession, df: DataFrame, location: str, namespace:
         raise RuntimeError(f"version {target} was published by another writer")
     spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{target}`")
     return target
+
+
+def purge_versions(spark: SparkSession, location: str, namespace: str, name: str) -> list[str]:
+    """Remove all versions of a table but the newest, for readers that have ended.
+
+    Only folders that this process made are removed. The others are returned: their owner must
+    remove them.
+    """
+    table_dir = f"{location}/{namespace}/{name}"
+    return fs.remove_made(spark, [f"{table_dir}/v{number:06d}" for number in _versions(spark, table_dir)[:-1]])
+
+
+def erase_rows(spark: SparkSession, doomed: DataFrame, column: str, location: str, namespace: str, name: str) -> list[str]:
+    """Publish a table without the rows whose ``column`` is among ``doomed``; purge older versions.
+
+    Without such rows nothing is published. Returns what ``purge_versions`` does.
+    """
+    table = read_published(spark, location, namespace, name)
+    doomed = doomed.select(column).where(f"{column} is not null").distinct()
+    if table is not None and not table.join(doomed, column, "left_semi").isEmpty():
+        publish_table(spark, table.join(doomed, column, "left_anti").select(*table.columns), location, namespace, name)
+    return purge_versions(spark, location, namespace, name)
