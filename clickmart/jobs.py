@@ -294,6 +294,16 @@ def weekly_cohort_retention_job(spark, tables_dir):
     return analytics.weekly_cohort_retention(fact(spark, tables_dir))
 
 
+def products_bought_together_job(spark, tables_dir):
+    # Baskets are sets, so repeated rows need not be removed first.
+    staged = models.stage_events(raw_events(spark, tables_dir)).withColumnRenamed("event_date", "date_key")
+    return analytics.products_bought_together(staged.where("event_type = 'purchase'"))
+
+
+def customer_rfm_scores_job(spark, tables_dir):
+    return analytics.customer_rfm_scores(fact(spark, tables_dir))
+
+
 def cart_without_purchase_job(spark, tables_dir):
     return analytics.cart_without_purchase(fact(spark, tables_dir))
 

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from clickmart.functions import calendar
 from clickmart.functions.events import EVENT_TYPES
 from clickmart.operators.intervals import interval_join
+from clickmart.operators.scores import with_scores
+from clickmart.session import new_work_dir
+
+# Products of one basket that are paired in one join group.
+PRODUCTS_AT_ONCE = 1000
 
 
 def _is(col: str, value: str):
@@ -281,3 +286,47 @@ def weekly_cohort_retention(fact: DataFrame) -> DataFrame:
     return counts.select(
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "active_users",
         users.alias("cohort_users"), (F.col("active_users") / users).alias("retention"))
+
+
+def products_bought_together(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others that most of its baskets hold, ties to the lower key.
+
+    ``purchases`` holds user_key, product_key and date_key; a basket is what one user bought on
+    one date. A basket of many products is dealt into cells of a square, so that its pairs are
+    formed by many tasks: each product meets the others of its row and of its column.
+    """
+    basket = ["user_key", "date_key"]
+    items = purchases.select(*basket, "product_key").dropna().distinct()
+    sizes = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    items_in_pairs = items.join(sizes, basket)
+    side = F.ceil(F.col("size") / PRODUCTS_AT_ONCE).cast("int")
+    own = F.pmod(F.xxhash64("product_key"), side).cast("int")
+    dealt = items_in_pairs.select(*basket, "product_key", own.alias("own"), F.explode(F.sequence(F.lit(0), side - 1)).alias("other"))
+    left = dealt.select(*basket, F.col("own").alias("row"), F.col("other").alias("column"), F.col("product_key").alias("a"))
+    right = dealt.select(*basket, F.col("other").alias("row"), F.col("own").alias("column"), F.col("product_key").alias("b"))
+    pairs = left.join(right, [*basket, "row", "column"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+
+    both = F.explode(F.array(F.struct(F.col("a").alias("product_key"), F.col("b").alias("other_product_key")),
+                             F.struct(F.col("b").alias("product_key"), F.col("a").alias("other_product_key"))))
+    pairs = pairs.select(both.alias("pair"), "baskets").select("pair.*", "baskets")
+    order = Window.partitionBy("product_key").orderBy(F.desc("baskets"), "other_product_key")
+    top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    of_product = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("all_baskets"))
+    share = (F.col("baskets") / F.col("all_baskets")).alias("share")
+    return top.join(of_product, "product_key").select("product_key", "rank", "other_product_key", "baskets", share)
+
+
+def customer_rfm_scores(fact: DataFrame) -> DataFrame:
+    """Each buyer's last purchase, purchases and spend, with a score from 1 to 5 for each.
+
+    Spend is rounded to cents, so that buyers who spent the same score the same whatever the
+    order in which their amounts were added.
+    """
+    spend = F.round(F.coalesce(F.sum(_purchase_amount()), F.lit(0.0)), 2)
+    buyers = fact.where(_is("event_type", "purchase") & F.col("user_key").isNotNull()).groupBy("user_key").agg(
+        F.max("event_ts").alias("last_purchase"), F.count(F.lit(1)).alias("purchases"), spend.alias("spend"))
+    path = f"{new_work_dir(fact.sparkSession, 'buyers')}/buyers"
+    buyers.write.parquet(path)
+    buyers = fact.sparkSession.read.parquet(path).withColumn("last_micros", F.unix_micros("last_purchase"))
+    scores = {"recency": "last_micros", "frequency": "purchases", "monetary": "spend"}
+    return with_scores(buyers, scores).drop("last_micros")

@@ -25,11 +25,12 @@ def stage_events(raw: DataFrame) -> DataFrame:
 def fact_events(raw: DataFrame) -> DataFrame:
     """Distinct staged rows over all eight columns, the date renamed to ``date_key``.
 
-    The timestamp and date are functions of ``event_ts``, so distinct over the seven raw
-    columns gives the same rows; it is taken first so the shuffle carries the narrow raw
-    row. NULL equals NULL and NaN equals NaN; rows sharing only an id all survive.
+    The date follows from the time, so distinct over the other seven columns gives the same
+    rows. It is taken on the raw columns, so the shuffle carries the narrow row; numbers that are
+    no time are NULL by then. NULL equals NULL and NaN equals NaN; rows sharing only an id survive.
     """
-    distinct_raw = raw.select(*EVENT_COLUMNS).distinct()
+    known = F.when(calendar.millis_to_timestamp(F.col("event_ts")).isNotNull(), F.col("event_ts"))
+    distinct_raw = raw.select(*EVENT_COLUMNS).withColumn("event_ts", known).distinct()
     ts = calendar.millis_to_timestamp(F.col("event_ts"))
     return distinct_raw.select(
         "event_id", "user_key", "product_key", F.to_date(ts).alias("date_key"),
