@@ -23,8 +23,10 @@ from clickmart.operators import quality
 from clickmart.operators.dedup import first_per_key
 from clickmart.operators.insert import new_rows
 from clickmart.plans import analytics, integrity, models, topic, warehouse
+from clickmart.plans.late_runs import LateRunHistory
 from clickmart.session import configure, new_work_dir
 from clickmart.sources import catalog
+from clickmart.sources.clustered import write_clustered
 from clickmart.sources.tables import ParquetEventTable, read_messages, read_raw_events
 from clickmart.sources.topic import publish_to_files, read_published_messages
 
@@ -187,6 +189,13 @@ def fact_events_job(spark, tables_dir):
     return fact(spark, tables_dir)
 
 
+def fact_clustered_files_job(spark, tables_dir):
+    """Store the fact by user and date; every row with the file that holds it."""
+    path = f"{new_work_dir(spark, 'clustered-fact')}/fact"
+    write_clustered(fact(spark, tables_dir), path)
+    return spark.read.parquet(f"{path}/rows").select(*models.FACT_COLUMNS, F.col("_metadata.file_path").alias("file"))
+
+
 def dim_product_job(spark, tables_dir):
     """One row per observed product key with derived attributes."""
     return models.dim_product(raw_events(spark, tables_dir))
@@ -356,6 +365,16 @@ def scd2_apply_feed_runs_job(spark, tables_dir):
     return spark.read.parquet(path).select(*HISTORY_COLUMNS) if path else applied
 
 
+def scd2_late_runs_job(spark, tables_dir):
+    """Apply the feed runs one at a time, the latest first; the corrected history."""
+    feed = segment_feed(spark, tables_dir)
+    corrected = LateRunHistory(spark, new_work_dir(spark, "late-runs"), "user_segment_history", "user_key", ["segment"], ["user_id", "user_name"])
+    corrected.start(stored_history(spark, tables_dir))
+    for run in feed.select("run_ts").distinct().orderBy(F.desc("run_ts")).collect():
+        corrected.add_runs(feed.where(F.col("run_ts") == F.lit(run["run_ts"])))
+    return corrected.read().select(*HISTORY_COLUMNS)
+
+
 def segment_history_as_of_job(spark, tables_dir, instant=AS_OF_INSTANT):
     """Each user's segment version valid at one instant."""
     return scd.as_of(feed_history(spark, tables_dir), instant, "user_key", ["segment", "valid_from"])

@@ -245,24 +245,30 @@ def sketch_rollup(daily: DataFrame) -> DataFrame:
                          F.hll_sketch_estimate("users").cast("double").alias("active_users"))
 
 
-def user_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Each user's visits; one ends when more than ``gap_minutes`` pass without an event.
+def session_parts(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Events summed per user, product and time slot as long as the gap between visits.
 
-    Events are first summed per user, product and time slot as long as the gap. Those of a slot
-    always belong together, so only slots are put in order: a busy user has no more of them than
-    the time covered, however many events.
+    Those of a slot always belong to one visit. Parts of different events add up, so they can be
+    stored as events arrive; see :func:`sessions_of_parts`.
     """
-    gap = gap_minutes * 60_000_000
-    time = F.unix_micros("event_ts")
+    time, gap = F.unix_micros("event_ts"), gap_minutes * 60_000_000
     events = fact.where(F.col("user_key").isNotNull() & F.col("event_ts").isNotNull())
-    parts = events.groupBy("user_key", (time - F.pmod(time, F.lit(gap))).alias("slot"), "product_key").agg(
+    return events.groupBy("user_key", (time - F.pmod(time, F.lit(gap))).alias("slot"), "product_key").agg(
         F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("events"),
         F.count_if(F.coalesce(_is("event_type", "purchase"), F.lit(False))).alias("purchases"),
         F.sum(_purchase_amount()).alias("spend"))
+
+
+def sessions_of_parts(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The visits that :func:`session_parts` make up.
+
+    Only slots are put in order: a busy user has no more of them than the time covered, however
+    many events.
+    """
     slots = parts.groupBy("user_key", "slot").agg(F.min("first").alias("slot_first"), F.max("last").alias("slot_last"))
     order = Window.partitionBy("user_key").orderBy("slot")
     pause = F.unix_micros("slot_first") - F.unix_micros(F.lag("slot_last").over(order))
-    starts = slots.withColumn("start", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("slot_first")))
+    starts = slots.withColumn("start", F.when(F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)), F.col("slot_first")))
     starts = starts.select("user_key", "slot", F.max("start").over(order).alias("session_start"))
     sums = [F.sum(c).alias(c) for c in ("events", "purchases", "spend")]
     per_product = parts.join(starts, ["user_key", "slot"]).groupBy("user_key", "session_start", "product_key").agg(
@@ -273,6 +279,11 @@ def user_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
                            F.coalesce("spend", F.lit(0.0)).alias("spend"))
 
 
+def user_sessions(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits; one ends when more than ``gap_minutes`` pass without an event."""
+    return sessions_of_parts(session_parts(fact, gap_minutes), gap_minutes)
+
+
 def weekly_cohort_retention(fact: DataFrame) -> DataFrame:
     """How many of the users first seen in a week are active in each later week."""
     week = F.date_sub("date_key", F.weekday("date_key"))

@@ -27,8 +27,6 @@ from clickmart import fs
 from clickmart.plans import models
 from clickmart.sources.commit_log import CommitLogTable
 
-FACT = ("event_id string, user_key int, product_key int, date_key date, event_type string, quantity int, amount double, "
-        "event_ts timestamp")
 # How each dimension is built from fact rows, and its key.
 DIMENSIONS = {
     "dim_product": (models.dim_product, "product_key"),
@@ -69,12 +67,12 @@ class IncrementalMarts:
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{folder}" for folder in folders])
 
     def fact(self) -> DataFrame:
-        return self._read(sorted(self.published().dates.values()), FACT)
+        return self._read(sorted(self.published().dates.values()), models.FACT_SCHEMA)
 
     def dimension(self, name: str) -> DataFrame:
         """``dim_product`` or ``dim_date`` as published."""
         folder = self.published().dimensions.get(name)
-        return self._read([folder] if folder else [], DIMENSIONS[name][0](self._read([], FACT)).schema)
+        return self._read([folder] if folder else [], DIMENSIONS[name][0](self._read([], models.FACT_SCHEMA)).schema)
 
     def _publish(self, marts: Marts, staging: str) -> None:
         fs.write_text(self.spark, f"{staging}/_marts", json.dumps(asdict(marts)))
@@ -99,12 +97,12 @@ class IncrementalMarts:
         if self.keyed_only:
             landed = landed.where("event_id is not null")
         models.fact_events(landed).write.parquet(f"{staging}/_added")
-        added = self.spark.read.schema(FACT).parquet(f"{staging}/_added")
+        added = self.spark.read.schema(models.FACT_SCHEMA).parquet(f"{staging}/_added")
         touched = [r["date"] for r in added.select(_date()).distinct().collect()]
         if not touched and old.number:
             return old
 
-        before = self._read([old.dates[date] for date in touched if date in old.dates], FACT)
+        before = self._read([old.dates[date] for date in touched if date in old.dates], models.FACT_SCHEMA)
         dates = self._write_dates(before.unionByName(added).distinct(), old, touched, staging)
         new = Marts(old.number + 1, source, dates, dict(old.dimensions))
         for name, (build, key) in DIMENSIONS.items():
@@ -127,7 +125,7 @@ class IncrementalMarts:
         touched = [r["date"] for r in self.fact().join(doomed, "user_key", "left_semi").select(_date()).distinct().collect()]
         if touched:
             staging = f"{self.location}/_staging-{uuid.uuid4().hex}"
-            rows = self._read([old.dates[date] for date in touched], FACT).join(doomed, "user_key", "left_anti")
+            rows = self._read([old.dates[date] for date in touched], models.FACT_SCHEMA).join(doomed, "user_key", "left_anti")
             dates = self._write_dates(rows, old, touched, staging)
             self._publish(Marts(old.number + 1, old.source, dates, old.dimensions), staging)
         return self.purge()

@@ -13,6 +13,8 @@ from clickmart.functions import calendar, keys
 from clickmart.functions.events import EVENT_COLUMNS
 
 STAGED_COLUMNS = ("event_id", "user_key", "product_key", "event_type", "quantity", "amount")
+FACT_SCHEMA = ("event_id string, user_key int, product_key int, date_key date, event_type string, quantity int, amount double, "
+               "event_ts timestamp")
 FACT_COLUMNS = ("event_id", "user_key", "product_key", "date_key", "event_type", "quantity", "amount", "event_ts")
 
 
