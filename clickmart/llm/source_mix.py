@@ -8,9 +8,10 @@ target exceeds its size is read again from its start, at most ``max_repeats`` ti
 Running totals are taken in two steps, over slots of the order and then within a slot, so no
 task sees a whole source however large it is.
 
-Defined cases: a null or blank text has size 0 and is never taken; a null source is a source
-of its own, ranked last; rows with the same id are separate documents; an empty table gives
-an empty result.
+Defined cases: a null or blank text has size 0 and is never taken, nor is a source without
+words; a null source is a source of its own, ranked last; rows with the same id, or with none,
+are separate documents, and those with the same text too are taken equally often; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,13 +49,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
 
 
 def _finish(epoch: Column) -> Column:
-    """Virtual finish time of a document in the given pass over its source."""
-    return (epoch * F.col("source_size") + F.col("served")) / F.col("target")
+    """Virtual finish time of a document in the given pass over its source, null without a target."""
+    return F.try_divide(epoch * F.col("source_size") + F.col("served"), F.col("target"))
+
+
+def _shuffled(seed: int) -> Column:
+    """A document's place in the shuffled order."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 17) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, copies, taken."""
-    sized = kept(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "mix-sizes")
+    """One row per document: doc_id, size, source_size, target, copies, taken, shuffled."""
+    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), _shuffled(seed).alias("shuffled"))
+    sized = kept(sized, "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     sources = kept(sources, "mix-sources")
     totals = sources.agg(F.sum("source_size").alias("words"), F.sum("n").alias("rows")).first()
@@ -62,7 +69,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     targets = source_targets(sources.select("source", "source_size"), weights, max_repeats)
 
     placed = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    placed = placed.withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id"))
     placed = placed.withColumn("slot", F.pmod("shuffled", F.lit(slots))).drop("source", "of")
     placed = kept(placed, "mix-placed")
     earlier = Window.partitionBy("source_rank").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,8 +86,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
         in_time = (slot < last["time_slot"]) | (slot == last["time_slot"]) & (
             (finish < last["finish"]) | (finish == last["finish"]) & (F.col("shuffled") <= last["shuffled"]))
         copies = copies + F.when((F.col("size") > 0) & in_time, 1).otherwise(0)
-    return queue.select("doc_id", "size", "source_size", "target", copies.alias("copies")).withColumn(
-        "taken", F.col("size") * F.col("copies"))
+    return queue.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
+                        (F.col("size") * copies).alias("taken"), "shuffled")
 
 
 def _last_taken(queue: DataFrame, budget: int, slots: int, max_repeats: int) -> dict:
@@ -102,10 +108,13 @@ def _last_taken(queue: DataFrame, budget: int, slots: int, max_repeats: int) ->
     return none | {"time_slot": cut["time_slot"]} | (last.asDict() if last else {})
 
 
-def apply_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, numbered by ``copy``."""
-    mix = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    mix = kept(mix.where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies"), "mix-copies")
-    joined = docs.join(mix, docs["doc_id"] == mix["mixed_id"])
-    copy = F.explode(F.sequence(F.lit(1), mix["copies"])).alias("copy")
-    return joined.select(*[docs[c] for c in docs.columns if c != "copy"], copy)
+def apply_mix(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The mixed corpus: each document as often as the mix takes it, numbered by ``copy``.
+
+    A column named ``copy`` is replaced.
+    """
+    mix = mix_sources(docs, seed=seed, **options).groupBy("shuffled").agg(F.max("copies").alias("copies"))
+    mix = kept(mix.where("copies > 0"), "mix-copies")
+    joined = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc"), _shuffled(seed).alias("shuffled"))
+    copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    return joined.join(mix, "shuffled").select("doc.*", copy)
