@@ -24,6 +24,7 @@ from clickmart.operators.dedup import first_per_key
 from clickmart.operators.insert import new_rows
 from clickmart.plans import analytics, integrity, models, topic, warehouse
 from clickmart.plans.late_runs import LateRunHistory
+from clickmart.plans.recommendations import recommend
 from clickmart.session import configure, new_work_dir
 from clickmart.sources import catalog
 from clickmart.sources.clustered import write_clustered
@@ -124,7 +125,7 @@ def ensure_raw_table_job(spark, tables_dir):
     if not batch.isEmpty():
         catalog.ensure_namespace(spark, "raw", table.path.rsplit("/", 1)[0])
         table.ensure(batch)
-    schema = table.read().schema if table.exists() else T.StructType([])
+    schema = spark.read.parquet(table.path).schema if table.exists() else T.StructType([])
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
 
@@ -136,8 +137,11 @@ def publish_events_to_topic_job(spark, tables_dir):
     raw = raw_events(spark, tables_dir)
     payloads = encode_events(raw).select(F.lit("storefront.events").alias("topic"), F.col("payload").alias("value"))
     path = f"{new_work_dir(spark, 'publish')}/topic"
-    publish_to_files(payloads, path)
-    return decode_messages(read_published_messages(spark, path))
+    published = publish_to_files(payloads, path)
+    messages = read_published_messages(spark, path)
+    if messages.count() != published:
+        raise RuntimeError(f"{published} messages were published, but {messages.count()} can be read")
+    return decode_messages(messages)
 
 
 def hourly_user_history_runs_job(spark, tables_dir, first_run=FIRST_HOURLY_RUN, last_run=LAST_HOURLY_RUN):
@@ -313,6 +317,11 @@ def customer_rfm_scores_job(spark, tables_dir):
     return analytics.customer_rfm_scores(fact(spark, tables_dir))
 
 
+def product_recommendations_job(spark, tables_dir):
+    """Up to ten products for each user that they haven't bought."""
+    return recommend(fact(spark, tables_dir))
+
+
 def cart_without_purchase_job(spark, tables_dir):
     return analytics.cart_without_purchase(fact(spark, tables_dir))
 

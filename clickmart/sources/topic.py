@@ -6,7 +6,9 @@ broker_ts, value`` so decoding and ingest do not depend on where messages come f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.events import MESSAGE_SCHEMA
@@ -55,15 +57,15 @@ def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def payload_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of newline-delimited payload files, one message per line.
+def payload_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, line_end: str = "\n") -> DataFrame:
+    """Streaming read of payload files, one message per line; payloads must not hold ``line_end``.
 
     Lines carry no topic position, so arrival order is the file's modification time and
     path, then the line's place in the file. The place is known only once a batch is
     static: apply :func:`with_line_position` to each micro-batch. ``kafka_partition``
     is NULL and an empty line is a NULL payload.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", line_end)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(path)
@@ -89,15 +91,26 @@ def with_line_position(batch: DataFrame) -> DataFrame:
     return batch.withColumn("line_position", F.monotonically_increasing_id())
 
 
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write ``value`` payloads to a topic, unkeyed, from the executors."""
-    (messages.select("value").write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
+    counter = Observation(f"published_{uuid.uuid4().hex[:8]}")
+    return messages.observe(counter, F.count(F.lit(1)).alias("messages")), counter
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> int:
+    """Write ``value`` payloads to a topic, unkeyed, from the executors; returns their number.
+
+    A task that is retried sends its messages again, which ingest drops by event id.
+    """
+    messages, counter = _counted(messages.select("value"))
+    messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+    return int(counter.get["messages"])
 
 
-def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Offline form of :func:`publish_to_kafka`: unkeyed messages as Parquet files."""
-    messages.select("topic", "value").write.mode("errorifexists").parquet(path)
+def publish_to_files(messages: DataFrame, path: str) -> int:
+    """Offline form of :func:`publish_to_kafka`: unkeyed messages as Parquet files at a new path."""
+    messages, counter = _counted(messages.select("topic", "value"))
+    messages.write.mode("errorifexists").parquet(path)
+    return int(counter.get["messages"])
 
 
 def read_published_messages(spark: SparkSession, path: str) -> DataFrame:
