@@ -19,7 +19,7 @@ def interest(fact: DataFrame) -> DataFrame:
     return events.groupBy("user_key", "product_key").agg(F.log1p(weight).cast("float").alias("weight"))
 
 
-def recommend(fact: DataFrame, k: int = 10, rank: int = 16, rounds: int = 10, seed: int = 3) -> DataFrame:
+def recommend(fact: DataFrame, k: int = 10, rank: int = 4, rounds: int = 10, seed: int = 3) -> DataFrame:
     """(user_key, rank, product_key, score): up to ``k`` products that each user hasn't bought, best first.
 
     Users and products get ``rank`` factors each whose product predicts interest. A user gets
@@ -37,7 +37,7 @@ def recommend(fact: DataFrame, k: int = 10, rank: int = 16, rounds: int = 10, se
     products = known.select("product_key").distinct().count()
     if not products:
         return found
-    model = ALS(rank=rank, maxIter=rounds, seed=seed, implicitPrefs=True, alpha=10.0, regParam=0.1,
+    model = ALS(rank=rank, maxIter=rounds, seed=seed, implicitPrefs=True, alpha=0.3, regParam=1.0,
                 userCol="user_key", itemCol="product_key", ratingCol="weight").fit(known)
 
     # Enough for a user who has bought up to ``spare`` products; the few others come next.
