@@ -23,6 +23,7 @@ from clickmart.operators import quality
 from clickmart.operators.dedup import first_per_key
 from clickmart.operators.insert import new_rows
 from clickmart.plans import analytics, integrity, models, topic, warehouse
+from clickmart.plans.field_profile import field_profile
 from clickmart.plans.late_runs import LateRunHistory
 from clickmart.plans.recommendations import recommend
 from clickmart.session import configure, new_work_dir
@@ -113,6 +114,11 @@ def payload_error_profile_job(spark, tables_dir):
     return topic.payload_error_profile(decoded(spark, tables_dir, keep=("kafka_partition", "value")))
 
 
+def topic_field_profile_job(spark, tables_dir):
+    """Every field and value type in the topic's payloads, with how often and when it was seen."""
+    return field_profile(messages(spark, tables_dir))
+
+
 def late_arrivals_by_date_job(spark, tables_dir):
     """Messages whose event date precedes their arrival date."""
     return topic.late_arrivals_by_date(decoded(spark, tables_dir, keep=("broker_ts",)))
@@ -322,6 +328,10 @@ def product_recommendations_job(spark, tables_dir):
     return recommend(fact(spark, tables_dir))
 
 
+def purchase_journeys_job(spark, tables_dir):
+    return analytics.purchase_journeys(fact(spark, tables_dir))
+
+
 def cart_without_purchase_job(spark, tables_dir):
     return analytics.cart_without_purchase(fact(spark, tables_dir))
 

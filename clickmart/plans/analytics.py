@@ -341,3 +341,21 @@ def customer_rfm_scores(fact: DataFrame) -> DataFrame:
     buyers = fact.sparkSession.read.parquet(path).withColumn("last_micros", F.unix_micros("last_purchase"))
     scores = {"recency": "last_micros", "frequency": "purchases", "monetary": "spend"}
     return with_scores(buyers, scores).drop("last_micros")
+
+
+def purchase_journeys(fact: DataFrame) -> DataFrame:
+    """For each time a user bought a product: their views and carts of it since the time before.
+
+    Every view or cart leads to the next purchase at or after it, which one pass from the latest
+    event back finds.
+    """
+    events = fact.where(F.col("event_type").isin(*EVENT_TYPES)).dropna(subset=["user_key", "product_key", "event_ts"])
+    instants = events.groupBy("user_key", "product_key", "event_ts").agg(
+        *[F.count_if(_is("event_type", t)).alias(t) for t in EVENT_TYPES])
+    onward = Window.partitionBy("user_key", "product_key").orderBy(F.desc("event_ts"))
+    bought = F.last(F.when(F.col("purchase") > 0, F.col("event_ts")), ignorenulls=True).over(onward)
+    led = instants.withColumn("purchased_at", bought).where("purchased_at is not null")
+    started = F.min(F.when((F.col("page_view") > 0) | (F.col("add_to_cart") > 0), F.col("event_ts")))
+    journeys = led.groupBy("user_key", "product_key", "purchased_at").agg(
+        started.alias("started_at"), F.sum("page_view").alias("views"), F.sum("add_to_cart").alias("carts"))
+    return journeys.withColumn("seconds", (F.unix_millis("purchased_at") - F.unix_millis("started_at")) / 1000)

@@ -8,7 +8,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 READ_ONLY_JOBS = [
     name for name in dir(jobs)
     if name.endswith("_job") and not any(w in name for w in (
-        "refresh", "snapshot_initial", "apply_feed", "ensure", "publish"))
+        "refresh", "snapshot_initial", "apply_feed", "ensure", "publish", "field_profile", "late_runs", "clustered", "recommendations"))
 ]
 
 

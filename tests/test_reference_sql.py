@@ -31,6 +31,7 @@ QUERIES = {
     "cart_without_purchase": jobs.cart_without_purchase_job,
     "products_bought_together": jobs.products_bought_together_job,
     "customer_rfm_scores": jobs.customer_rfm_scores_job,
+    "purchase_journeys": jobs.purchase_journeys_job,
     "user_sessions": jobs.user_sessions_job,
     "weekly_cohort_retention": jobs.weekly_cohort_retention_job,
     "user_snapshot_initial": jobs.user_snapshot_initial_job,
