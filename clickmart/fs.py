@@ -31,6 +31,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
+def make_own(spark: SparkSession, path: str) -> None:
+    """Make a new folder for this process alone, which ``remove_made`` may remove again."""
+    mkdirs(spark, path)
+    _made.add(path)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``; False when ``dst`` already exists or the move failed."""
     fs = _fs(spark, src)

@@ -63,5 +63,5 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     from clickmart import fs
 
     path = f"{checkpoint_root(spark)}/clickmart-work/{name}-{uuid.uuid4().hex[:12]}"
-    fs.mkdirs(spark, path)
+    fs.make_own(spark, path)
     return path
