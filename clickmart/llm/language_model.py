@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.elias_fano import EliasFano
-from clickmart.llm.text import kept
+from clickmart.llm.text import discard, kept, shuffles_removed
 from clickmart.llm.word_arrays import LOWER, NOT_BLANK, find_words, hash_spans, slices
 from clickmart.session import new_work_dir
 
@@ -148,7 +148,8 @@ def _write_level(entries: DataFrame, folder: str) -> Level:
 
     ranges = entries.count() // KEYS_PER_FILE + 1
     entries = entries.repartitionByRange(ranges, "key").sortWithinPartitions("key")
-    files = sorted(entries.mapInArrow(write, "first long, n long, folder string").collect())
+    with shuffles_removed(entries.sparkSession):
+        files = sorted(entries.mapInArrow(write, "first long, n long, folder string").collect())
     sizes = np.array([f["n"] for f in files], np.int64)
     return Level(np.array([f["first"] for f in files], np.int64), np.cumsum(sizes) - sizes, [f["folder"] for f in files])
 
@@ -176,7 +177,7 @@ def _walk(tokens: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, Ite
 
 
 def _shares(counts: DataFrame, width: int, settings: Settings) -> DataFrame:
-    """(key, value): bytes for the discounted shares and back-off weights of counted n-grams."""
+    """(key, value): bytes for the discounted shares and back-off weights of counted n-grams, which are discarded."""
     context, word = F.expr(f"key div {width}L"), F.col("key") % width
     totals = counts.where(word == 0).select(context.alias("context"), F.col("n").alias("total"))
     seen = counts.where(word > 0).withColumn("context", context)
@@ -185,7 +186,9 @@ def _shares(counts: DataFrame, width: int, settings: Settings) -> DataFrame:
     seen = seen.join(used, "context").select("key", ((F.col("n") - settings.discount) / F.col("total")).alias("share"))
     weights = used.select((F.col("context") * width).alias("key"), (1 - F.col("used") / F.col("total")).alias("share"))
     steps = F.round(-F.log10(F.greatest("share", F.lit(1e-12))) / STEP).cast("int")
-    return kept(seen.unionByName(weights).select("key", F.least(steps, F.lit(255)).alias("value")), "lm-shares")
+    shares = kept(seen.unionByName(weights).select("key", F.least(steps, F.lit(255)).alias("value")), "lm-shares")
+    discard(used, counts)
+    return shares
 
 
 def train(texts: DataFrame, settings: Settings = Settings(), folder: str | None = None) -> Model:
@@ -198,6 +201,7 @@ def train(texts: DataFrame, settings: Settings = Settings(), folder: str | None
     counts = _count(texts, lambda tokens: tokens)
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     levels = [_write_level(counts.withColumnRenamed("n", "value"), f"{folder}/1")]
+    discard(counts)
     model = Model(settings, levels, total["tokens"] or 0, total["words"])
     while len(model.levels) < settings.order and model.n_words:
         def keys_of(tokens: np.ndarray, depth: int = len(model.levels)) -> np.ndarray:
@@ -208,6 +212,7 @@ def train(texts: DataFrame, settings: Settings = Settings(), folder: str | None
         keep = f"n >= {settings.min_count} or key % {model.width}L = 0"
         shares = _shares(_count(texts, keys_of, keep), model.width, settings)
         model = Model(settings, [*model.levels, _write_level(shares, f"{folder}/{len(model.levels) + 1}")], model.n_tokens, model.n_words)
+        discard(shares)
     return model
 
 
