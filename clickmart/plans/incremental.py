@@ -34,6 +34,9 @@ DIMENSIONS = {
 }
 
 
+PARTS_OF_DATE = 8
+
+
 def _date() -> Column:
     """The date's name in the layout."""
     return F.coalesce(F.col("date_key").cast("string"), F.lit("none")).alias("date")
@@ -49,6 +52,15 @@ class Marts:
     dimensions: dict[str, str] = field(default_factory=dict)
 
 
+def merged(before: DataFrame, added: DataFrame) -> DataFrame:
+    """The distinct rows of both, placed by date for writing, with one shuffle for both purposes.
+
+    Each date is dealt into up to ``PARTS_OF_DATE`` parts, so that a large one takes several tasks.
+    """
+    part = F.pmod(F.hash("event_id", "user_key", "product_key", "event_ts"), F.lit(PARTS_OF_DATE)).alias("part")
+    return before.unionByName(added).select("*", _date(), part).repartition("date", "part").distinct().drop("part")
+
+
 class IncrementalMarts:
     """The marts below ``location``; see the module's description. One updater at a time."""
 
@@ -81,8 +93,10 @@ class IncrementalMarts:
 
     def _write_dates(self, rows: DataFrame, old: Marts, touched: list[str], staging: str) -> dict[str, str]:
         """Write the fact rows of the dates ``touched``; the folders of all dates afterwards."""
-        # Rebalancing gives each date few files, and a large one several tasks.
-        rows.select("*", _date()).hint("rebalance", F.col("date")).write.partitionBy("date").parquet(f"{staging}/fact")
+        if "date" not in rows.columns:
+            # Rebalancing gives each date few files, and a large one several tasks.
+            rows = rows.select("*", _date()).hint("rebalance", F.col("date"))
+        rows.write.partitionBy("date").parquet(f"{staging}/fact")
         written = fs.list_names(self.spark, f"{staging}/fact", dirs_only=True)
         kept = {date: folder for date, folder in old.dates.items() if date not in touched}
         return kept | {name.partition("=")[2]: f"{old.number + 1:06d}/fact/{name}" for name in written}
@@ -102,8 +116,10 @@ class IncrementalMarts:
         if not touched and old.number:
             return old
 
-        before = self._read([old.dates[date] for date in touched if date in old.dates], models.FACT_SCHEMA)
-        dates = self._write_dates(before.unionByName(added).distinct(), old, touched, staging)
+        known = [old.dates[date] for date in touched if date in old.dates]
+        # The added rows are distinct by themselves.
+        rows = merged(self._read(known, models.FACT_SCHEMA), added) if known else added
+        dates = self._write_dates(rows, old, touched, staging)
         new = Marts(old.number + 1, source, dates, dict(old.dimensions))
         for name, (build, key) in DIMENSIONS.items():
             known = self.dimension(name)
