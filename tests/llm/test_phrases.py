@@ -1,9 +1,12 @@
 """Collocations against plain counting over small texts."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from clickmart.llm import phrases
@@ -74,3 +77,16 @@ def test_slices_find_every_run_once(monkeypatch, size):
 
 def test_collocations_of_an_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counting_needs_little_memory():
+    words = RANDOM.integers(0, 10**6, 1_500_000).astype(str)
+    texts = pa.RecordBatch.from_pydict({"id": list(range(100)), "lang": ["en"] * 100, "text": [" ".join(part) for part in np.split(words, 100)]})
+    batches = (texts.slice(i, 1) for i in range(100))
+    tracemalloc.start()
+    try:
+        sent = sum(pc.sum(block["size"]).as_py() for block in phrases._counter(8, 64)(batches))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent > 3_000_000 and peak < 170 << 20
