@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from clickmart.llm import source_mix
 from clickmart.llm.source_mix import apply_mix, mix_sources
 
 SCHEMA = "doc_id long, text string, source string, copy string, copies int"
@@ -59,3 +60,19 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark):
     docs = spark.createDataFrame([(1, None, "a", "", 0), (2, " ", None, "", 0)], SCHEMA)
     assert [r.taken for r in mix_sources(docs).collect()] == [0, 0]
     assert apply_mix(docs).count() == 0
+
+
+def test_documents_stay_in_place(spark, monkeypatch):
+    # Too many to be sent to each other, unlike what is known of their sources.
+    monkeypatch.setattr(source_mix, "ROWS_PER_SLOT", 500)
+    rows = [(i, "some words " * (i % 5), "ab"[i % 3 > 0], "", 0) for i in range(4000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12000")
+    try:
+        mixed = apply_mix(docs)
+        found = Counter(r.doc_id for r in mixed.collect())
+        assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {r.doc_id: r.copies for r in mix_sources(docs).collect() if r.copies}
